@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def read_text_dir_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, recursive: bool = False
 ) -> DataFrame:
     """Stream the lines of new files dropped into ``landing_dir``.
 
@@ -18,11 +18,14 @@ def read_text_dir_stream(
     still a separate row spread over tasks.  Lines are split on ``\\n`` only, so a trailing
     ``\\r`` stays in its line, and a final newline does not make an extra empty line.
     Columns: path, line_no (1-based), ts (the file's modification time), value.
+    With ``recursive`` files in sub-folders are picked up as well.
 
     The file source records processed files in the checkpoint, so every new file is
     picked up once, also after a restart.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_dir).select(
