@@ -3,8 +3,8 @@
 * Text: one folder ``<prefix>-<batch_ms>.<suffix>`` per batch, lines ``(word,count)``.
 * Key/value: typed Parquet files (word string, count int) in one folder per batch.
 
-Batches are written in one Spark job each call (partitioned by batch), never one job per
-batch.  Rewriting a batch replaces its folder: Spark's dynamic partition overwrite for
+Batches are written in one Spark job each call (partitioned by batch, one task per batch
+so each folder gets one file), never one job per batch.  Rewriting a batch replaces its folder: Spark's dynamic partition overwrite for
 key/value files; for text folders the previous folder is moved aside into
 ``_replaced/`` rather than merged.
 """
@@ -34,7 +34,7 @@ def write_text_batches(counts: DataFrame, base_dir: str, prefix: str, suffix: st
     spark = counts.sparkSession
     base = base_dir.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-    text_lines(counts).write.partitionBy("batch_ms").text(staging)
+    text_lines(counts).repartition("batch_ms").write.partitionBy("batch_ms").text(staging)
     fs, jvm = _fs(spark, staging)
     written = []
     replaced = f"{base}/_replaced/{uuid.uuid4().hex[:12]}"
@@ -69,7 +69,8 @@ def write_keyvalue_batches(counts: DataFrame, base_dir: str) -> None:
     written again replaces its folder (dynamic partition overwrite)."""
     typed = counts.select("batch_ms", F.col("word").cast("string"), F.col("count").cast("int"))
     (
-        typed.write.mode("overwrite")
+        typed.repartition("batch_ms")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_ms")
         .parquet(base_dir)
