@@ -71,10 +71,24 @@ def pane_counts(tokens: DataFrame, ts_col: str, pane_seconds: int, key: str = "w
     )
 
 
-def sliding_totals(tokens: DataFrame, ts_col: str, size_seconds: int, slide_seconds: int, key: str = "word", end_name: str = "window_end") -> DataFrame:
+def sliding_totals(tokens: DataFrame, ts_col: str, size_seconds: int, slide_seconds: int, key: str = "word", end_name: str = "window_end", direct_limit: int = 8) -> DataFrame:
     """Count per key over every sliding window where the key is present:
-    ``(end_name, key, total)``, by spreading pane counts (panes ``gcd(size, slide)`` wide)
-    onto the window ends that contain them."""
+    ``(end_name, key, total)``.
+
+    When each row falls into at most ``direct_limit`` windows, rows go straight to the
+    ends of their windows and are counted there (one shuffle, combined map-side).  For
+    long windows over short slides rows are first counted per pane (``gcd(size, slide)``
+    wide) and the pane counts are spread onto window ends, so the fan-out applies to
+    pane counts rather than to rows.
+    """
+    if -(-size_seconds // slide_seconds) <= direct_limit:
+        ends = window_ends_micros(F.unix_micros(F.col(ts_col)), size_seconds, slide_seconds)
+        return (
+            tokens.select(key, F.explode(ends).alias("end_us"))
+            .groupBy("end_us", key)
+            .agg(F.count(F.lit(1)).alias("total"))
+            .select(F.timestamp_micros("end_us").alias(end_name), key, "total")
+        )
     pane = gcd(size_seconds, slide_seconds)
     panes = pane_counts(tokens, ts_col, pane, key)
     # a pane [p - pane, p) lies in every window whose end e is on the slide grid with
@@ -100,10 +114,14 @@ def sliding_change_log(tokens: DataFrame, ts_col: str, size_seconds: int, slide_
         raise ValueError("the change log needs the window size to be a multiple of the slide")
     panes = pane_counts(tokens, ts_col, slide_seconds, key)
     size_us = F.lit(size_seconds * MICROS)
-    deltas = panes.select(key, F.col("pane_end_us").alias("end_us"), F.col("n").alias("d")).unionByName(
-        panes.select(key, (F.col("pane_end_us") + size_us).alias("end_us"), (-F.col("n")).alias("d"))
+    both = F.array(
+        F.struct(F.col("pane_end_us").alias("end_us"), F.col("n").alias("d")),
+        F.struct((F.col("pane_end_us") + size_us).alias("end_us"), (-F.col("n")).alias("d")),
     )
-    net = deltas.groupBy(key, "end_us").agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
+    deltas = panes.select(key, F.explode(both).alias("_e")).select(key, "_e.end_us", "_e.d")
+    # After pane counting a key has at most two delta rows per pane, so one shuffle by key
+    # serves both the net-delta aggregation and the running sum.
+    net = deltas.repartition(key).groupBy(key, "end_us").agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
     running = Window.partitionBy(key).orderBy("end_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return net.select("end_us", key, F.sum("d").over(running).alias("total"))
 

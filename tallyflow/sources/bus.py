@@ -82,10 +82,18 @@ def select_topics(df: DataFrame, topics: str | Iterable[str]) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.  Copies are identical, so which one
-    is kept does not matter.  Runs as a hash aggregate on the record id, which spreads
-    even a hot bus partition over many tasks because the offset is part of the key."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per ``(topic, partition, offset)``.
+
+    A redelivered record is an identical copy, so dropping duplicate rows of the
+    projected columns (which must include the record id) keeps exactly one row per
+    record.  This plans as a hash aggregate with map-side combining on all projected
+    columns, which also spreads a hot bus partition over many tasks because the offset
+    is part of the key; a key-only ``dropDuplicates`` would need a sort-based aggregate
+    to carry variable-length columns such as the body along."""
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
 
 
 def distinct_records_streaming(df: DataFrame, event_time: str, max_delay: str) -> DataFrame:
