@@ -203,3 +203,32 @@ def payload_tag_counts(spark: SparkSession, data_dir: str, window_seconds: int =
         .groupBy("window_end", "tag")
         .agg(F.count(F.lit(1)).alias("total"))
     )
+
+
+_PAYLOAD_TEXT = f"""
+SELECT partition, "offset", "timestamp" AS ts, {q.utf8_decode('value')} AS text
+FROM ({q.records('payloads')}) WHERE value IS NOT NULL"""
+
+_PAYLOAD_FIELDS = f"""
+SELECT partition, "offset", ts, valid,
+       CASE WHEN json_type(j, '$.user') = 'VARCHAR' THEN j ->> '$.user' END AS "user",
+       CASE WHEN json_type(j, '$.action') = 'VARCHAR' THEN j ->> '$.action' END AS action,
+       CASE WHEN json_type(j, '$.n') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.n' AS BIGINT) END AS n,
+       CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+                 AND coalesce(list_bool_and(list_transform(json_extract(j, '$.tags[*]'), lambda x: json_type(x) = 'VARCHAR')), true)
+            THEN CAST(json_extract_string(j, '$.tags[*]') AS VARCHAR[]) END AS tags
+FROM (SELECT *, CASE WHEN valid THEN text END AS j
+      FROM (SELECT *, coalesce(json_valid(text) AND json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT', false) AS valid
+            FROM ({_PAYLOAD_TEXT})))"""
+
+PARSED_PAYLOADS_SQL = f"""
+SELECT partition, "offset", make_timestamp(epoch_us(ts)) AS ts, valid, "user", action, n, tags FROM ({_PAYLOAD_FIELDS})"""
+
+PAYLOAD_ACTION_COUNTS_SQL = f"""
+SELECT make_timestamp({q.grid_end_us('epoch_us(ts)', 600)}) AS window_end, action, CAST(count(*) AS BIGINT) AS events,
+       CAST(sum(n) AS BIGINT) AS sum_n
+FROM ({_PAYLOAD_FIELDS}) WHERE valid AND action IS NOT NULL GROUP BY 1, 2"""
+
+PAYLOAD_TAG_COUNTS_SQL = f"""
+SELECT make_timestamp({q.grid_end_us('epoch_us(ts)', 600)}) AS window_end, tag, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT ts, unnest(tags) AS tag FROM ({_PAYLOAD_FIELDS}) WHERE tags IS NOT NULL) GROUP BY 1, 2"""

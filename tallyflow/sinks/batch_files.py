@@ -23,6 +23,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def _writers(df: DataFrame) -> int:
+    """Tasks that write batch folders: an explicit count, because adaptive execution would
+    otherwise coalesce a small result into one task that writes every folder in turn."""
+    return df.sparkSession.sparkContext.defaultParallelism * 4
+
+
 def text_lines(counts: DataFrame, word: str = "word", count: str = "total") -> DataFrame:
     """``(batch_ms, line)`` with line = "(" + word + "," + count + ")"."""
     return counts.select("batch_ms", F.concat(F.lit("("), F.col(word), F.lit(","), F.col(count).cast("string"), F.lit(")")).alias("line"))
@@ -34,7 +40,8 @@ def write_text_batches(counts: DataFrame, base_dir: str, prefix: str, suffix: st
     spark = counts.sparkSession
     base = base_dir.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-    text_lines(counts).repartition("batch_ms").write.partitionBy("batch_ms").text(staging)
+    lines = text_lines(counts)
+    lines.repartition(_writers(lines), "batch_ms").write.partitionBy("batch_ms").text(staging)
     fs, jvm = _fs(spark, staging)
     written = []
     replaced = f"{base}/_replaced/{uuid.uuid4().hex[:12]}"
@@ -69,7 +76,7 @@ def write_keyvalue_batches(counts: DataFrame, base_dir: str) -> None:
     written again replaces its folder (dynamic partition overwrite)."""
     typed = counts.select("batch_ms", F.col("word").cast("string"), F.col("count").cast("int"))
     (
-        typed.repartition("batch_ms")
+        typed.repartition(_writers(typed), "batch_ms")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_ms")

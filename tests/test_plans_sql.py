@@ -40,6 +40,9 @@ PAIRS = [
     (records.valid_persons, records.VALID_PERSONS_SQL),
     (records.reject_counts, records.REJECT_COUNTS_SQL),
     (records.valid_person_counts_per_batch, records.VALID_PERSON_COUNTS_PER_BATCH_SQL),
+    (records.parsed_payloads, records.PARSED_PAYLOADS_SQL),
+    (records.payload_action_counts, records.PAYLOAD_ACTION_COUNTS_SQL),
+    (records.payload_tag_counts, records.PAYLOAD_TAG_COUNTS_SQL),
     (cells.all_cell_versions, cells.ALL_CELL_VERSIONS_SQL),
     (cells.store_as_of, cells.STORE_AS_OF_SQL),
     (cells.current_store, cells.CURRENT_STORE_SQL),
