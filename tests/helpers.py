@@ -14,9 +14,8 @@ def at(seconds: float) -> dt.datetime:
 
 
 def seconds(ts: dt.datetime) -> float:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return (ts - EPOCH).total_seconds()
+    """Epoch seconds of a collected timestamp (PySpark returns naive local times)."""
+    return ts.timestamp()
 
 
 def messages(spark, rows, topic="tags"):
