@@ -24,7 +24,3 @@ def grid_end_micros(ts_micros: Column, step_seconds: int) -> Column:
 def grid_end(ts: Column, step_seconds: int) -> Column:
     """Timestamp form of :func:`grid_end_micros`."""
     return F.timestamp_micros(grid_end_micros(F.unix_micros(ts), step_seconds))
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.operators.tokenize import message_tokens
 from tallyflow.sources.bus import distinct_records, select_topics
@@ -29,7 +28,3 @@ def tags_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-separated tokens of the chat topic: ``(partition, offset, pos, ts, word)``."""
     return message_tokens(topic_records(spark, data_dir, "chat"), " ")
-
-
-def utc_micros_to_ts(col: str) -> F.Column:
-    return F.timestamp_micros(F.col(col))

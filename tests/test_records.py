@@ -46,3 +46,16 @@ def test_person_records_trim_only_numbers(spark):
     assert bad == {3: "bad_tall", 4: "bad_tall", 5: "bad_age", 6: "bad_age", 7: "too_few_fields", 8: "too_few_fields"}
     with pytest.raises(Exception, match="bad person record"):
         keep_valid(parsed, "fail", "person record").count()
+
+
+def test_three_literal_accounts_load_as_cells(spark):
+    from tallyflow.sources.files import bounded_lines
+
+    lines = bounded_lines(spark, ["1,jack,15", "2,Lily,16", "3,mike,16"]).withColumnRenamed("value", "line")
+    cells = account_cells(keep_valid(with_account_fields(lines)))
+    got = {(r.row_key.hex().upper(), r.qualifier): r.value.hex().upper() for r in cells.collect()}
+    assert got == {
+        ("00000001", "name"): "6A61636B", ("00000001", "age"): "0000000F",
+        ("00000002", "name"): "4C696C79", ("00000002", "age"): "00000010",
+        ("00000003", "name"): "6D696B65", ("00000003", "age"): "00000010",
+    }
