@@ -37,9 +37,10 @@ def partition_progress(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame, delay_seconds: int, block_offsets: int = 1 << 20) -> DataFrame:
-    """Records whose event time is more than ``delay_seconds`` behind the newest event
-    time of earlier offsets of the same bus partition (the first record is never late).
+def mark_late(records: DataFrame, delay_seconds: int, block_offsets: int = 1 << 20) -> DataFrame:
+    """Every record with ``behind_us`` (how far its event time lags the newest event time
+    of earlier offsets of the same bus partition, null for the first record) and ``late``
+    (lag above ``delay_seconds``).
 
     The running maximum is a prefix scan per partition.  A hot bus partition may hold a
     large share of the log, so the scan is split into blocks of ``block_offsets`` offsets:
@@ -60,6 +61,14 @@ def late_records(records: DataFrame, delay_seconds: int, block_offsets: int = 1
         "_mark", F.greatest(F.max(ts_us).over(earlier_rows), F.col("_carry"))
     )
     behind = F.col("_mark") - ts_us
-    return marked.filter(behind > F.lit(delay_seconds * 1_000_000)).select(
-        *part, "offset", "ts", behind.alias("behind_us")
+    return marked.select(
+        *part, "offset", "ts", behind.alias("behind_us"),
+        F.coalesce(behind > F.lit(delay_seconds * 1_000_000), F.lit(False)).alias("late"),
     )
+
+
+def late_records(records: DataFrame, delay_seconds: int, block_offsets: int = 1 << 20) -> DataFrame:
+    """Records whose event time is more than ``delay_seconds`` behind the newest event
+    time of earlier offsets of the same bus partition (the first record is never late)."""
+    marked = mark_late(records, delay_seconds, block_offsets)
+    return marked.filter(F.col("late")).select("topic", "partition", "offset", "ts", "behind_us")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators.messages import late_records, partition_progress, redelivered
+from pyspark.sql import functions as F
+
+from tallyflow.functions.times import grid_end
+from tallyflow.operators.messages import late_records, mark_late, partition_progress, redelivered
 from tallyflow.plans.common import topic_records
 from tallyflow.sources.tables import read_messages
 
@@ -45,3 +48,32 @@ SELECT topic, partition, "offset", make_timestamp(ts_us) AS ts, mark - ts_us AS
   SELECT *, max(ts_us) OVER (PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
   FROM (SELECT DISTINCT topic, partition, "offset", epoch_us("timestamp") AS ts_us FROM messages))
 WHERE ts_us < mark - 20000000"""
+
+
+def late_share_per_partition_hour(spark: SparkSession, data_dir: str, delay_seconds: int = 20) -> DataFrame:
+    """Per bus partition and hour of event time: records, late records (more than
+    ``delay_seconds`` behind the partition's newest earlier event time), their share and
+    the largest lag, for spotting producers whose clocks or buffers fall behind."""
+    recs = topic_records(spark, data_dir, None, ("topic", "partition", "offset", "timestamp"))
+    marked = mark_late(recs, delay_seconds)
+    return (
+        marked.select("topic", "partition", grid_end(F.col("ts"), 3600).alias("hour_end"), "late", "behind_us")
+        .groupBy("topic", "partition", "hour_end")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum(F.col("late").cast("bigint")).alias("late_records"),
+            F.max(F.when(F.col("late"), F.col("behind_us"))).alias("max_behind_us"),
+        )
+        .withColumn("late_share", F.col("late_records") / F.col("records"))
+    )
+
+
+LATE_SHARE_PER_PARTITION_HOUR_SQL = """
+SELECT topic, partition, make_timestamp(ts_us - ((ts_us % 3600000000) + 3600000000) % 3600000000 + 3600000000) AS hour_end,
+       CAST(count(*) AS BIGINT) AS records, CAST(sum(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late_records,
+       max(CASE WHEN late THEN mark - ts_us END) AS max_behind_us,
+       sum(CASE WHEN late THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM (SELECT *, coalesce(ts_us < mark - 20000000, false) AS late FROM (
+  SELECT *, max(ts_us) OVER (PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM (SELECT DISTINCT topic, partition, "offset", epoch_us("timestamp") AS ts_us FROM messages)))
+GROUP BY 1, 2, 3"""

@@ -53,6 +53,7 @@ PAIRS = [
     (log_health.redelivered_messages, log_health.REDELIVERED_MESSAGES_SQL),
     (log_health.bus_partition_progress, log_health.BUS_PARTITION_PROGRESS_SQL),
     (log_health.late_messages, log_health.LATE_MESSAGES_SQL),
+    (log_health.late_share_per_partition_hour, log_health.LATE_SHARE_PER_PARTITION_HOUR_SQL),
     (summaries.frequent_words_per_window, summaries.FREQUENT_WORDS_PER_WINDOW_SQL),
     (landing.landed_lines, landing.LANDED_LINES_SQL),
     (landing.landed_word_counts_per_batch, landing.LANDED_WORD_COUNTS_PER_BATCH_SQL),
