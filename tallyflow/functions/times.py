@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
 
 def grid_end_micros(ts_micros: Column, step_seconds: int) -> Column:
     """End of the interval ``[end - step, end)`` holding the instant (a time exactly on the

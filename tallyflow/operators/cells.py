@@ -79,6 +79,8 @@ def account_cells(accounts: DataFrame, keep: Sequence[str] = ("load_seq",)) -> D
     )
 
 
-def word_count_cells(counts: DataFrame) -> DataFrame:
-    """Word counts ``(word, total)`` as ``data:num`` cells: UTF-8 word key, 8-byte count."""
-    return row_cells(counts, utf8_bytes(F.col("word")), "data", {"num": int64_bytes(F.col("total"))}, keep=[c for c in counts.columns if c not in ("word", "total")] + ["word", "total"])
+def word_count_cells(counts: DataFrame, keep: Sequence[str] = ("version",)) -> DataFrame:
+    """Word counts ``(word, total)`` as ``word_counts`` cells ``data:num``: UTF-8 word key,
+    8-byte big-endian count."""
+    cells = row_cells(counts, utf8_bytes(F.col("word")), "data", {"num": int64_bytes(F.col("total"))}, keep)
+    return cells.withColumn("table_name", F.lit("word_counts"))
