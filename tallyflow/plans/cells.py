@@ -89,18 +89,22 @@ def record_counts_view(cells: DataFrame) -> DataFrame:
 
 
 def current_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current word-count table as words, counts and versions."""
     return word_counts_view(current_store(spark, data_dir))
 
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current account table as typed account rows."""
     return accounts_view(current_store(spark, data_dir))
 
 
 def current_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current top-words table as ranks, words and counts with the window each cell came from."""
     return top_words_view(current_store(spark, data_dir))
 
 
 def current_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current time-keyed record-count table as a time series."""
     return record_counts_view(current_store(spark, data_dir))
 
 

@@ -107,6 +107,7 @@ def valid_persons(spark: SparkSession, data_dir: str, mode: str = "reject") -> D
 
 
 def person_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad persons records with their body and the first failed check as reason."""
     return rejects(parsed_persons(spark, data_dir)).select("partition", "offset", "ts", "text", "reason")
 
 
