@@ -58,6 +58,7 @@ PAIRS = [
     (landing.landed_lines, landing.LANDED_LINES_SQL),
     (landing.landed_word_counts_per_batch, landing.LANDED_WORD_COUNTS_PER_BATCH_SQL),
     (landing.landed_lines_per_batch, landing.LANDED_LINES_PER_BATCH_SQL),
+    (deliveries.tags_counts_as_text_batches, deliveries.TAGS_COUNTS_AS_TEXT_BATCHES_SQL),
     (deliveries.tags_counts_as_keyvalue_files, deliveries.TAGS_COUNTS_AS_KEYVALUE_FILES_SQL),
     (deliveries.loaded_account_table, deliveries.LOADED_ACCOUNT_TABLE_SQL),
     (deliveries.account_cells_loaded_twice, deliveries.ACCOUNT_CELLS_LOADED_TWICE_SQL),
