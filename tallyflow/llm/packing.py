@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_table
-from tallyflow.llm.tokens import id_encoder, tokenizer_file
+from tallyflow.llm.tokens import encoded, id_encoder, tokenizer_file
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, piece_tokens: int) -> DataFr
         ids_of = id_encoder(tokenizer_path)
         for batch in batches:
             n_tokens, sums = [], []
-            for text in batch.column(1):
-                ids = ids_of(text.as_py())
+            for ids in encoded(batch.column(1), ids_of):
                 first = (len(ids) // 4 - 1) % piece_tokens * 4 + 4
                 cuts = [0, *range(first, len(ids) + 1, 4 * piece_tokens)]
                 n_tokens.append(len(ids) // 4)

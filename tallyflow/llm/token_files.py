@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_table
-from tallyflow.llm.tokens import id_encoder, tokenizer_file
+from tallyflow.llm.tokens import encoded, id_encoder, tokenizer_file
 from tallyflow.runtime import scratch_path
 
 #: Bits of a bitmap for which the directory holds one count.
@@ -120,10 +120,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
             return pa.RecordBatch.from_arrays(columns, names=["part", "block", "doc_ids", "ends", "codes"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append(ids_of(text.as_py()))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1), ids_of)):
+                held.append(ids)
                 doc_ids.append(doc_id)
-                ends.append((ends[-1] if ends else 0) + len(held[-1]) // 4)
+                ends.append((ends[-1] if ends else 0) + len(ids) // 4)
                 if ends[-1] >= block_tokens:
                     yield finished()
                     doc_ids, ends, held, block = [], [], [], block + 1
