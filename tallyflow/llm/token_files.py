@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import read_table
+from tallyflow.llm.common import join_small, read_table
 from tallyflow.llm.tokens import encoded, id_encoder, tokenizer_file
 from tallyflow.runtime import scratch_path
 
@@ -153,7 +153,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 columns = [doc_ids.values, pa.array([block_start.as_py() + b for b in begins], pa.int64()), pa.array([b - a for a, b in zip(begins, stops)], pa.int64()), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return stored.join(starts, ["part", "block"]).select("block_start", "doc_ids", "ends", "codes").mapInArrow(
+    return join_small(stored, starts, ["part", "block"]).select("block_start", "doc_ids", "ends", "codes").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
