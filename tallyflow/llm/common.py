@@ -26,8 +26,8 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def join_small(left: DataFrame, right: DataFrame, on, most_rows: int = 100_000) -> DataFrame:
-    """Inner join that broadcasts ``right`` after checking that it has at most ``most_rows`` rows;
+def join_small(left: DataFrame, right: DataFrame, on, most_rows: int = 100_000, how: str = "inner") -> DataFrame:
+    """Join that broadcasts ``right`` after checking that it has at most ``most_rows`` rows;
     beyond that it is an ordinary join."""
     few = right.limit(most_rows + 1).count() <= most_rows
-    return left.join(F.broadcast(right) if few else right, on)
+    return left.join(F.broadcast(right) if few else right, on, how)
