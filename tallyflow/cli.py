@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ STREAM_JOBS = {
 
 def _records(spark: SparkSession, args):
     if args.bus:
-        return read_bus_stream(spark, args.bus, args.topics or "tags")
+        return read_bus_stream(spark, args.bus, args.topics or ",".join(STREAM_JOBS.get(args.job, (None, {"topics": ("tags",)}))[1]["topics"]))
     return replay_bus_log(spark, args.log, max_files_per_trigger=args.max_files)
 
 
@@ -69,14 +70,19 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tallyflow-{args.job}").getOrCreate()
     if args.job == "load-accounts":
+        from tallyflow.operators.ranking import with_global_position
         from tallyflow.plans.deliveries import load_accounts
         from tallyflow.sinks.cells import CellStore
         from tallyflow.sinks.tables import BatchTable
 
-        lines = spark.read.text(args.lines).select(
-            F.monotonically_increasing_id().alias("load_seq"), F.col("value").alias("line")
-        )
-        load_accounts(lines, CellStore(f"{args.out}/store"), BatchTable(f"{args.out}/rejects"), 0, args.mode)
+        # lines count by file name, then position; a load starts above all earlier ones
+        load_id = time.time_ns() // 1_000_000
+        read = spark.read.text(args.lines).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+        numbered = with_global_position(read, [F.col("file"), F.col("block"), F.col("row")])
+        lines = numbered.select((F.lit(load_id * 1_000_000) + F.col("pos")).alias("load_seq"), "line")
+        load_accounts(lines, CellStore(f"{args.out}/store"), BatchTable(f"{args.out}/rejects"), load_id, args.mode)
         return 0
 
     common = {"lateness": args.lateness, "trigger": _trigger(args), "state_partitions": args.state_partitions}

@@ -29,8 +29,10 @@ def payload_fields(text: Column) -> dict[str, Column]:
     null).  ``tags``: the member when it is an array whose elements are all strings.
     Invalid texts give null for all four fields.
     """
-    v = F.try_parse_json(text)
-    whole_object = v.isNotNull() & _type_of(v).startswith("OBJECT") & text.rlike("\\}[ \\t\\n\\r]*\\z")
+    # the parser stops after the first value; inside brackets and as a member, trailing text is an error
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    v = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))), "$.k", "variant")
+    whole_object = (F.size(listed) == 1) & _type_of(F.get(listed, F.lit(0))).startswith("OBJECT") & _type_of(v).startswith("OBJECT")
     user_v, action_v, n_v = _member(v, "user"), _member(v, "action"), _member(v, "n")
     tags_arr = F.try_variant_get(v, "$.tags", "array<variant>")
     all_strings = F.forall(tags_arr, lambda x: _type_of(x) == F.lit("STRING"))
@@ -47,6 +49,14 @@ def payload_fields(text: Column) -> dict[str, Column]:
 
 
 def parse_payloads(records: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("partition", "offset", "ts")) -> DataFrame:
-    """One row per record: ``keep + (valid, user, action, n, tags)``."""
-    fields = payload_fields(F.col(text_col))
-    return records.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    """One row per record: ``keep + (valid, user, action, n, tags)``.  Of members with the same
+    name the last counts."""
+    conf = records.sparkSession.conf
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name, None)
+    conf.set(name, "true")  # read when the parser's expression is made
+    try:
+        fields = payload_fields(F.col(text_col))
+        return records.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)

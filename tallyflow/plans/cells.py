@@ -68,7 +68,7 @@ def top_words_view(cells: DataFrame) -> DataFrame:
     """``top_words`` cells as ``(rank, word, total, word_version, total_version)``; the
     versions show which window each cell came from."""
     c = _current_family(cells, "top_words", "pv1")
-    p = pivot_qualifiers(c.filter(F.col("qualifier").isin("word", "count")), ["word", "count"])
+    p = pivot_qualifiers(c, ["word", "count"])  # keys that hold neither are rows of nulls
     return p.select(
         decimal_text_to_long(F.col("row_key")).cast("int").alias("rank"),
         utf8_text(F.col("word.value")).alias("word"),
@@ -166,7 +166,7 @@ SELECT hex(row_key) AS row_key, CAST({_be_signed_sql('row_key', 4)} AS INTEGER)
 FROM c GROUP BY row_key"""
 
 CURRENT_TOP_WORDS_SQL = f"""
-WITH c AS (SELECT * FROM ({_CURRENT}) WHERE table_name = 'top_words' AND family = 'pv1' AND qualifier IN ('word', 'count'))
+WITH c AS (SELECT * FROM ({_CURRENT}) WHERE table_name = 'top_words' AND family = 'pv1')
 SELECT CAST({_decimal_sql('row_key')} AS INTEGER) AS rank,
        {_utf8("max(CASE WHEN qualifier = 'word' THEN value END)")} AS word,
        {_decimal_sql("max(CASE WHEN qualifier = 'count' THEN value END)")} AS total,

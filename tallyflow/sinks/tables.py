@@ -1,8 +1,9 @@
-"""Parquet tables written one folder per micro-batch.
+"""Parquet tables written one folder per writer and micro-batch.
 
 ``write`` overwrites the folder of its batch id, so a replayed batch replaces its own
-earlier output and nothing is doubled.  Readers see all batches through partition
-discovery (column ``batch_id``)."""
+earlier output and nothing is doubled.  Streams number their batches from 0, so the folder
+also names the writer: a stream's query id, which its checkpoint keeps across restarts.
+Readers see all batches through partition discovery (columns ``writer`` and ``batch_id``)."""
 
 from __future__ import annotations
 
@@ -10,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def writer_of(df: DataFrame) -> str:
+    """The id of the streaming query whose micro-batch is being written, ``batch`` outside of one."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 class BatchTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(f"{self.path}/writer={writer_of(df)}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:
-            reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
+            reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]))
         return reader.parquet(self.path)
