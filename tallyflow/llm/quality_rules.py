@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import WORD_PATTERN, let, read_table, text_or_empty
-from tallyflow.runtime import cut_lineage
+from tallyflow.runtime import cut_lineage, scratch_path
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -173,7 +173,9 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), stratum(docs).alias("stratum"),
-                       measures(text_or_empty()).alias("m"))
+    """The rows of ``docs`` that pass, with their columns unchanged.  Rows are stored with their
+    measures first, so that each text is measured once."""
+    path = scratch_path(docs.sparkSession, "measured-documents")
+    docs.select(F.struct("*").alias("row"), F.col("doc_id"), stratum(docs).alias("stratum"), measures(text_or_empty()).alias("m")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
     return judge(rows, cutoffs(rows.drop("row"), labels)).filter("kept").select("row.*")
