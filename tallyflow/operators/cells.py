@@ -37,6 +37,13 @@ def cells_as_of(puts: DataFrame, as_of_version: int, cell: Sequence[str] = CELL)
     return current_cells(puts.filter(F.col("version") <= F.lit(as_of_version)), cell)
 
 
+def compacted_versions(puts: DataFrame, horizon: int, cell: Sequence[str] = CELL) -> DataFrame:
+    """The puts that readers as of ``horizon`` or later can still see: per cell every later
+    version and the newest one up to ``horizon``, each with its greatest value."""
+    later = puts.filter(F.col("version") > horizon).groupBy(*cell, "version").agg(F.max("value").alias("value"))
+    return later.unionByName(cells_as_of(puts, horizon, cell))
+
+
 def cell_versions(puts: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """Every stored version of every cell, newest first: one row per cell and version,
     with the greatest value among that version's puts and ``age_rank`` 1 for the newest.

@@ -29,6 +29,15 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Co
     return out
 
 
+def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, 3 ... within each value of ``group``.  Like :func:`rank_within`
+    without ``k``, but a large group is spread over many tasks: rows get their global
+    position, from which that of their group's first row is taken off."""
+    placed = with_global_position(df, [F.col(group), *order], "_place")
+    first = placed.groupBy(group).agg(F.min("_place").alias("_first"))
+    return placed.join(first, group).withColumn(name, (F.col("_place") - F.col("_first") + 1).cast("int")).drop("_place", "_first")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1.  Planned as a single
     ``TakeOrderedAndProject``: each task keeps its own best ``k`` and only those ``k``

@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.binary import bytes_to_int32, bytes_to_int64, decimal_text_to_long
+from tallyflow.functions.binary import bytes_to_int32, bytes_to_int64, decimal_text_to_long, int32_bytes, utf8_bytes
 from tallyflow.functions.text import utf8_text
-from tallyflow.operators.cells import CELL, cell_versions, cells_as_of, current_cells, non_empty_keys, pivot_qualifiers
+from tallyflow.operators.cells import CELL, cell_versions, cells_as_of, current_cells, non_empty_keys, pivot_qualifiers, word_count_cells
+from tallyflow.plans.records import ACCOUNT_TABLE_SQL, account_table
+from tallyflow.plans.sliding import TAGS_SLIDING_COUNT_CHANGES_SQL, tags_sliding_count_changes
+from tallyflow.runtime import cut_lineage, scratch_path
+from tallyflow.sinks.cells import CellStore
 from tallyflow.sources.tables import read_cell_puts
 
 AS_OF_VERSION = 1772442000000  # 2026-03-02 09:00:00 UTC in epoch ms
@@ -108,6 +112,41 @@ def current_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_counts_view(current_store(spark, data_dir))
 
 
+def compacted_store(spark: SparkSession, data_dir: str, horizon: int = AS_OF_VERSION) -> DataFrame:
+    """Load the logged puts into a store, compact it for readers as of ``horizon`` or later
+    and read the new store's puts back."""
+    root = scratch_path(spark, "compaction")
+    store = CellStore(f"{root}/store")
+    store.put(read_cell_puts(spark, data_dir), 0)
+    return store.compact_into(spark, f"{root}/compacted", horizon).puts(spark).select(*CELL, "version", "value")
+
+
+def word_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each word's cell in the live count table ``(word, version, window_end,
+    total)``, read back from the store; differences from the change log are reported on the
+    console."""
+    changes = cut_lineage(tags_sliding_count_changes(spark, data_dir).filter("word != ''"))
+    store = CellStore(scratch_path(spark, "word-count-history"))
+    store.put(word_count_cells(changes.withColumn("version", F.unix_millis("window_end"))), 0)
+    history = word_counts_view(store.versions(spark)).select("word", "version", F.timestamp_millis("version").alias("window_end"), "total")
+    stored = history.select("window_end", "word", "total")
+    differences = changes.exceptAll(stored).count() + stored.exceptAll(changes).count()
+    print(f"word count history: {differences} rows differ from the change log")
+    return history
+
+
+def account_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts on which the store and the account files disagree, with both sides' values:
+    ``missing`` from the store, ``extra`` there, or ``different``."""
+    files = account_table(spark, data_dir).select("row_key", F.col("name").alias("file_name"), F.col("age").alias("file_age"), F.lit(True).alias("in_files"))
+    cells = _current_family(current_store(spark, data_dir), "accounts", "CF").filter(F.col("qualifier").isin("name", "age"))
+    stored = pivot_qualifiers(cells, ["name", "age"]).select("row_key", F.col("name.value").alias("n"), F.col("age.value").alias("a"), F.lit(True).alias("in_store"))
+    agree = F.coalesce((F.col("n") == utf8_bytes(F.col("file_name"))) & (F.col("a") == int32_bytes(F.col("file_age"))), F.lit(False))
+    status = F.when(F.col("in_store").isNull(), "missing").when(F.col("in_files").isNull(), "extra").when(~agree, "different")
+    return files.join(stored, "row_key", "full").withColumn("status", status).filter("status is not null").select(
+        "row_key", "status", "file_name", "file_age", utf8_text(F.col("n")).alias("stored_name"), bytes_to_int32(F.col("a")).alias("stored_age"))
+
+
 _PUTS = "SELECT DISTINCT * FROM cell_puts WHERE octet_length(row_key) > 0"
 
 ALL_CELL_VERSIONS_SQL = f"""
@@ -177,3 +216,24 @@ FROM c GROUP BY row_key"""
 CURRENT_RECORD_COUNTS_SQL = f"""
 SELECT make_timestamp({_be_signed_sql('row_key', 8)} * 1000) AS window_end, {_decimal_sql('value')} AS pv, version
 FROM ({_CURRENT}) WHERE table_name = 'record_counts' AND family = 'pv1' AND qualifier = 'pv'"""
+
+COMPACTED_STORE_SQL = f"""
+SELECT table_name, hex(row_key) AS row_key, family, qualifier, version, hex(max(value)) AS value
+FROM ({_PUTS}) p WHERE version > {AS_OF_VERSION} OR version = (
+  SELECT max(version) FROM cell_puts o WHERE o.version <= {AS_OF_VERSION} AND o.table_name = p.table_name
+    AND o.row_key = p.row_key AND o.family = p.family AND o.qualifier = p.qualifier)
+GROUP BY table_name, p.row_key, family, qualifier, version"""
+
+WORD_COUNT_HISTORY_SQL = f"""
+SELECT word, epoch_ms(window_end) AS version, window_end, total FROM ({TAGS_SLIDING_COUNT_CHANGES_SQL}) WHERE word <> ''"""
+
+ACCOUNT_DIFFERENCES_SQL = f"""
+WITH f AS ({ACCOUNT_TABLE_SQL}),
+s AS (SELECT hex(row_key) AS row_key, max(CASE WHEN qualifier = 'name' THEN value END) AS n, max(CASE WHEN qualifier = 'age' THEN value END) AS a
+      FROM ({_CURRENT}) WHERE table_name = 'accounts' AND family = 'CF' AND qualifier IN ('name', 'age') GROUP BY ALL)
+SELECT coalesce(f.row_key, s.row_key) AS row_key,
+       CASE WHEN s.row_key IS NULL THEN 'missing' WHEN f.row_key IS NULL THEN 'extra' ELSE 'different' END AS status,
+       f.name AS file_name, f.age AS file_age, {_utf8('s.n')} AS stored_name, CAST({_be_signed_sql('s.a', 4)} AS INTEGER) AS stored_age
+FROM f FULL JOIN s ON f.row_key = s.row_key
+WHERE f.row_key IS NULL OR s.row_key IS NULL OR hex(s.n) IS DISTINCT FROM hex(encode(f.name))
+   OR hex(s.a) IS DISTINCT FROM right(lpad(hex(CAST(f.age AS BIGINT)), 16, '0'), 8)"""

@@ -16,9 +16,9 @@ from tallyflow.operators.cells import account_cells, row_cells
 from tallyflow.operators.records import keep_valid, rejects, with_account_fields
 from tallyflow.plans.common import topic_records
 from tallyflow.plans import duckdb_sql as q
-from tallyflow.plans.records import ACCOUNT_LINE_CELLS_SQL, ACCOUNT_REJECTS_SQL, ACCOUNT_TABLE_SQL
+from tallyflow.plans.records import ACCOUNT_LINE_CELLS_SQL, ACCOUNT_REJECTS_SQL, ACCOUNT_TABLE_SQL, VALID_PERSONS_SQL, parsed_persons
 from tallyflow.plans.words import TAGS_WORD_COUNTS_PER_2S_SQL, tags_word_counts_per_batch
-from tallyflow.runtime import scratch_path
+from tallyflow.runtime import cut_lineage, scratch_path
 from tallyflow.sinks.batch_files import read_keyvalue_batches, read_text_batches, write_keyvalue_batches, write_text_batches
 from tallyflow.sinks.cells import CellStore
 from tallyflow.sinks.tables import BatchTable
@@ -54,12 +54,24 @@ def load_accounts(lines: DataFrame, store: CellStore, rejects_table: BatchTable,
     and ``CF:age`` under the 4-byte id key with ``version = load_seq`` (so later lines
     win), bad lines go to the rejects table with their reason (mode ``reject``) or stop
     the load (mode ``fail``)."""
-    parsed = with_account_fields(lines.select("load_seq", "line"))
+    parsed = with_account_fields(lines.select("load_seq", "line")).persist()
+    try:
+        if mode == "reject":
+            rejects_table.write(rejects(parsed).select("load_seq", "line", "reason"), write_id)
+        valid = keep_valid(parsed, mode, "account line")
+        cells = account_cells(valid).withColumnRenamed("load_seq", "version").withColumn("table_name", F.lit("accounts"))
+        store.put(cells, write_id)
+    finally:
+        parsed.unpersist()
+
+
+def delivered_persons(spark: SparkSession, data_dir: str, mode: str = "reject") -> DataFrame:
+    """Valid persons records ``(partition, offset, ts, gender, tall, age, driver_age)``; the bad
+    ones go to a rejects table with their reason (mode ``reject``) or raise (``fail``)."""
+    parsed = cut_lineage(parsed_persons(spark, data_dir))
     if mode == "reject":
-        rejects_table.write(rejects(parsed).select("load_seq", "line", "reason"), write_id)
-    valid = keep_valid(parsed, mode, "account line")
-    cells = account_cells(valid).withColumnRenamed("load_seq", "version").withColumn("table_name", F.lit("accounts"))
-    store.put(cells, write_id)
+        BatchTable(scratch_path(spark, "person-rejects")).write(rejects(parsed).select("partition", "offset", "ts", "text", "reason"), 0)
+    return keep_valid(parsed, mode, "person record").select("partition", "offset", "ts", "gender", "tall", "age", "driver_age")
 
 
 def read_account_table(spark: SparkSession, store: CellStore) -> DataFrame:
@@ -125,6 +137,8 @@ FROM ({TAGS_WORD_COUNTS_PER_2S_SQL})"""
 TAGS_COUNTS_AS_KEYVALUE_FILES_SQL = f"""
 SELECT epoch_ms(batch_end) AS batch_ms, word, CAST(total AS INTEGER) AS count FROM ({TAGS_WORD_COUNTS_PER_2S_SQL})"""
 
+DELIVERED_PERSONS_SQL = VALID_PERSONS_SQL
+
 LOADED_ACCOUNT_TABLE_SQL = ACCOUNT_TABLE_SQL
 
 ACCOUNT_CELLS_LOADED_TWICE_SQL = f"""

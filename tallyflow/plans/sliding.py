@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.binary import int64_bytes, utf8_bytes
+from tallyflow.operators.tokenize import message_values, tokenize
 from tallyflow.operators.windows import expand_changes, sliding_change_log
 from tallyflow.plans import duckdb_sql as q
-from tallyflow.plans.common import tags_tokens
+from tallyflow.plans.common import tags_tokens, topic_records
 
 SIZE_SECONDS = 600
 SLIDE_SECONDS = 2
@@ -42,6 +43,15 @@ def tags_sliding_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sliding_count_changes_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute change log of every topic at once, bodies split on commas: each word is
+    counted apart in each topic."""
+    texts = message_values(topic_records(spark, data_dir, None))
+    tokens = tokenize(texts, ",", "value", ("topic", "ts")).select("ts", F.struct("topic", "word").alias("key"))
+    changes = sliding_change_log(tokens, "ts", SIZE_SECONDS, SLIDE_SECONDS, "key")
+    return changes.select("key.topic", F.timestamp_micros("end_us").alias("window_end"), "key.word", "total")
+
+
 def tags_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tags word's ten-minute count at every two-second slide where it is present."""
     return expand_changes(tags_change_log(spark, data_dir), SLIDE_SECONDS)
@@ -104,6 +114,17 @@ SELECT make_timestamp(p.e + 2000000), p.word, CAST(0 AS BIGINT)
 FROM p LEFT JOIN p AS nxt ON nxt.word = p.word AND nxt.e = p.e + 2000000
 WHERE nxt.total IS NULL"""
 
+SLIDING_COUNT_CHANGES_PER_TOPIC_SQL = f"""
+WITH t AS (SELECT topic, epoch_us("timestamp") AS ts_us, unnest({q.java_split(q.utf8_decode('value'), ',')}) AS word FROM ({q.records(None)})),
+p AS (SELECT topic, word, e, CAST(count(*) AS BIGINT) AS total
+      FROM (SELECT topic, word, unnest(range({q.grid_end_us('ts_us', 2)}, ts_us + 600000001, 2000000)) AS e FROM t) GROUP BY ALL)
+SELECT topic, make_timestamp(p.e) AS window_end, word, p.total
+FROM p LEFT JOIN (SELECT topic, word, e + 2000000 AS e, total FROM p) AS before USING (topic, word, e)
+WHERE before.total IS NULL OR before.total <> p.total
+UNION ALL
+SELECT topic, make_timestamp(e + 2000000), word, CAST(0 AS BIGINT)
+FROM p ANTI JOIN (SELECT topic, word, e - 2000000 AS e FROM p) AS after USING (topic, word, e)"""
+
 TAGS_SLIDING_COUNTS_WITH_EXPIRY_SQL = f"""
 WITH p AS ({_POSITIVE})
 SELECT make_timestamp(e) AS window_end, word, total FROM p

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import grid_end
-from tallyflow.operators.ranking import by_count, rank_within, top_k, with_global_position
+from tallyflow.operators.ranking import by_count, number_within, rank_within, top_k, with_global_position
 from tallyflow.operators.tokenize import first_tokens, message_values, unit_pairs
 from tallyflow.operators.windows import sliding_rows, sliding_totals, tumbling_counts
 from tallyflow.plans import duckdb_sql as q
@@ -93,8 +93,7 @@ CHAT_WORD_COUNTS_PER_3S_SQL = _batch_counts_sql("chat", " ", 3)
 def chat_word_counts_per_batch_sql(spark: SparkSession, data_dir: str, batch_seconds: int = 3) -> DataFrame:
     """Chat words per tumbling batch, counted by a SQL statement over a named table of the
     batches' words ``(batch_end, word)``.  The statement groups by batch, so each batch's
-    counts come from that batch's rows only; the streaming job in
-    :mod:`tallyflow.streaming.batches` runs the same statement per micro-batch."""
+    counts come from that batch's rows only."""
     words = chat_tokens(spark, data_dir).select(grid_end(F.col("ts"), batch_seconds).alias("batch_end"), "word")
     view = f"chat_words_{uuid.uuid4().hex[:8]}"
     words.createOrReplaceTempView(view)
@@ -203,7 +202,7 @@ def _chat_window_totals(spark: SparkSession, data_dir: str, size_seconds: int, s
 def chat_word_ranks_per_window(spark: SparkSession, data_dir: str, size_seconds: int = 10, slide_seconds: int = 3) -> DataFrame:
     """Every chat word of each sliding window numbered 1, 2, 3 ... by falling count."""
     totals = _chat_window_totals(spark, data_dir, size_seconds, slide_seconds)
-    return rank_within(totals, ["window_end"], by_count()).select("window_end", "rank", "word", "total")
+    return number_within(totals, "window_end", by_count()).select("window_end", "rank", "word", "total")
 
 
 def chat_top_words_per_window(spark: SparkSession, data_dir: str, k: int = 5, size_seconds: int = 10, slide_seconds: int = 3) -> DataFrame:

@@ -29,6 +29,7 @@ PAIRS = [
     (words.chat_top_words_per_window, words.CHAT_TOP_WORDS_PER_WINDOW_SQL),
     (words.chat_top_words_table, words.CHAT_TOP_WORDS_TABLE_SQL),
     (sliding.tags_sliding_count_changes, sliding.TAGS_SLIDING_COUNT_CHANGES_SQL),
+    (sliding.sliding_count_changes_per_topic, sliding.SLIDING_COUNT_CHANGES_PER_TOPIC_SQL),
     (sliding.tags_sliding_counts, sliding.TAGS_SLIDING_COUNTS_SQL),
     (sliding.tags_sliding_counts_with_expiry, sliding.TAGS_SLIDING_COUNTS_WITH_EXPIRY_SQL),
     (sliding.tags_live_count_table, sliding.TAGS_LIVE_COUNT_TABLE_SQL),
@@ -44,6 +45,9 @@ PAIRS = [
     (records.payload_action_counts, records.PAYLOAD_ACTION_COUNTS_SQL),
     (records.payload_tag_counts, records.PAYLOAD_TAG_COUNTS_SQL),
     (cells.all_cell_versions, cells.ALL_CELL_VERSIONS_SQL),
+    (cells.compacted_store, cells.COMPACTED_STORE_SQL),
+    (cells.word_count_history, cells.WORD_COUNT_HISTORY_SQL),
+    (cells.account_differences, cells.ACCOUNT_DIFFERENCES_SQL),
     (cells.store_as_of, cells.STORE_AS_OF_SQL),
     (cells.current_store, cells.CURRENT_STORE_SQL),
     (cells.current_word_counts, cells.CURRENT_WORD_COUNTS_SQL),
@@ -60,6 +64,7 @@ PAIRS = [
     (landing.landed_lines_per_batch, landing.LANDED_LINES_PER_BATCH_SQL),
     (deliveries.tags_counts_as_text_batches, deliveries.TAGS_COUNTS_AS_TEXT_BATCHES_SQL),
     (deliveries.tags_counts_as_keyvalue_files, deliveries.TAGS_COUNTS_AS_KEYVALUE_FILES_SQL),
+    (deliveries.delivered_persons, deliveries.DELIVERED_PERSONS_SQL),
     (deliveries.loaded_account_table, deliveries.LOADED_ACCOUNT_TABLE_SQL),
     (deliveries.account_cells_loaded_twice, deliveries.ACCOUNT_CELLS_LOADED_TWICE_SQL),
     (deliveries.delivered_account_rejects, deliveries.DELIVERED_ACCOUNT_REJECTS_SQL),
