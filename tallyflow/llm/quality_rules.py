@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import WORD_PATTERN, let, read_table, text_or_empty
+from tallyflow.llm.common import WORD_PATTERN, join_small, let, read_table, text_or_empty
 from tallyflow.runtime import cut_lineage, scratch_path
 
 MIN_WORDS = 50
@@ -151,7 +151,7 @@ def rejected_by(rules: tuple[Rule, ...] = RULES) -> Column:
 
 def judge(measured: DataFrame, limits: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``measured`` with ``base_failed``, ``broken_rules`` and ``kept``."""
-    both = measured.join(limits, "stratum", "left")
+    both = join_small(measured, cut_lineage(limits), "stratum", how="left")
     # a text without words fails the base and breaks no rule
     judged = both.withColumn("base_failed", base_failed()).withColumn(
         "broken_rules", F.when(F.col("base_failed"), F.array().cast("array<string>")).otherwise(rejected_by(rules)))
