@@ -27,6 +27,6 @@ def components(rows, size, percent=80):
         for other in ids[1:]:
             link(ids[0], other)
         for t, others in kinds[:i]:
-            if 5 * min(len(s), len(t)) >= 4 * max(len(s), len(t)) and 100 * len(s & t) >= percent * len(s | t):
+            if 100 * min(len(s), len(t)) >= percent * max(len(s), len(t)) and 100 * len(s & t) >= percent * len(s | t):
                 link(ids[0], others[0])
     return {doc_id: root(doc_id) for doc_id, _ in rows}
