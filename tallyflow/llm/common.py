@@ -31,3 +31,15 @@ def join_small(left: DataFrame, right: DataFrame, on, most_rows: int = 100_000,
     beyond that it is an ordinary join."""
     few = right.limit(most_rows + 1).count() <= most_rows
     return left.join(F.broadcast(right) if few else right, on, how)
+
+
+def in_few_tasks(stored: DataFrame, rows_each: int = 500_000) -> DataFrame:
+    """A frame that is stored already, in as many tasks as its rows need, so that what follows a
+    small one doesn't write a file for each of many nearly empty tasks."""
+    return stored.coalesce(stored.count() // rows_each + 1)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has made and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import join_small, read_table
+from tallyflow.llm.common import in_few_tasks, join_small, read_table, remove_folder
 from tallyflow.llm.components import component_labels
 from tallyflow.llm.words import MIX, scramble, shingle_hashes, text_chunks, word_hashes
 from tallyflow.runtime import cut_lineage, scratch_path
@@ -62,7 +62,7 @@ def parts_of_band(band: int, what: Agreement) -> tuple[int, int]:
     """How many parts sketches of a band have, and how many of them linked documents share at least."""
     largest = _band_starts(what.percent)[band + 1] - 1
     differ = what.differences(largest + largest * 100 // what.percent)
-    shared = 1 + differ // 5
+    shared = 1 + differ // 8
     return differ + shared, shared
 
 
@@ -103,46 +103,60 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def drawn_sketches(docs: DataFrame, what: Agreement) -> DataFrame:
-    """``(doc_id, n_shingles, kind, bits, parts)`` for each row: equal sets have equal ``kind``, null for
-    empty ones and rows without an id; ``parts`` holds the keys for both bands in which the set
-    takes part, with the number of parts that linked documents share.  A task draws the sketch
-    of equal sets once."""
+    """``(doc_id, n_shingles, kind, bits, keys, even, odd)`` for each row: equal sets have equal
+    ``kind``, null for empty ones and rows without an id; ``keys`` are those of the parts in both
+    bands in which the set takes part; ``even`` and ``odd`` tell how many parts linked documents
+    share in the band of that number.  A task draws the sketch of equal sets once."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            sizes, kinds, bits, parts = [], [], [], []
+            rows = []
             named = batch.column("doc_id").is_valid().to_pylist()
             for has_id, (kind, shingles) in zip(named, _shingle_sets(batch, what)):
-                sizes.append(len(shingles))
-                kinds.append(kind if has_id else None)
-                bits.append(None)
-                parts.append(None)
                 if kind is None or kind in known or not has_id:
+                    rows.append((len(shingles), kind if has_id else None, None, None, None, None))
                     continue
                 known.add(kind)
                 band = bisect_right(_band_starts(what.percent), len(shingles)) - 1
                 bands = [b for b in (band - 1, band) if b >= 0 and parts_of_band(b, what)[0] > 1]
-                bits[-1] = parity_bits(shingles)
-                parts[-1] = [{"shared": parts_of_band(b, what)[1], "keys": part_keys(shingles, b, what).view(np.int64)} for b in bands]
-            kind_of_parts = pa.list_(pa.struct([("shared", pa.int32()), ("keys", pa.list_(pa.int64()))]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kinds, pa.int64()), pa.array(bits, pa.binary()), pa.array(parts, kind_of_parts)],
-                names=["doc_id", "n_shingles", "kind", "bits", "parts"])
+                shared = {b % 2: parts_of_band(b, what)[1] for b in bands}
+                keys = np.concatenate([part_keys(shingles, b, what) for b in bands]).view(np.int64) if bands else None
+                rows.append((len(shingles), kind, parity_bits(shingles), keys, shared.get(0), shared.get(1)))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int32())
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "kind", "bits", "keys", "even", "odd"])
 
-    return _texts(docs).mapInArrow(draw, "doc_id long, n_shingles long, kind long, bits binary, parts array<struct<shared: int, keys: array<long>>>")
+    return _texts(docs).mapInArrow(draw, "doc_id long, n_shingles long, kind long, bits binary, keys array<long>, even int, odd int")
+
+
+def hot_keys(entries: DataFrame, share: float = 1e-4, sample: int = 64) -> DataFrame:
+    """Keys that at least ``share`` of all sets hold, as seen in one set of ``sample``.  As a set has few
+    hundred keys, there are at most some millions of them."""
+    some = entries.filter(F.pmod("kind", F.lit(sample)) == 0)
+    least = max(32, int(share * some.agg(F.approx_count_distinct("kind")).first()[0]))
+    return cut_lineage(some.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).select("key"))
 
 
 def common_parts(drawn: DataFrame) -> DataFrame:
     """``(key, kind, first)`` for the parts by which a set may find others, with the smallest set
     that has the same part.  Each set leaves out its most crowded parts, one fewer than linked
-    sets share."""
-    by_band = drawn.filter("parts is not null").select("kind", F.inline("parts"))
-    entries = by_band.select("kind", "shared", F.explode("keys").alias("key"))
-    crowds = entries.groupBy("key").agg(F.min("kind").alias("first"), F.max("kind").alias("last"), F.count(F.lit(1)).alias("n")).filter("first != last")
-    met = entries.join(crowds.select("key", "first", "n"), "key").distinct()
+    sets share.
+
+    Entries are shuffled once, by key, but for those of hot keys, which stay where they are."""
+
+    def met(entries: DataFrame, small: bool) -> DataFrame:
+        crowds = entries.groupBy("key").agg(F.min("kind").alias("first"), F.max("kind").alias("last"), F.count(F.lit(1)).alias("n")).filter("first != last").drop("last")
+        return (join_small(entries, cut_lineage(crowds), "key", 5_000_000) if small else entries.join(crowds, "key")).distinct()
+
+    held = drawn.filter("keys is not null")
+    entries = held.select("kind", F.explode("keys").alias("key"))
+    hot = hot_keys(entries)
+    cold = join_small(entries, hot, "key", 5_000_000, "left_anti").select("key", "kind").repartition("key")
+    both = met(cold, False).unionByName(met(join_small(entries, hot, "key", 5_000_000, "left_semi"), True))
+    shared = held.groupBy("kind").agg(F.min("even").alias("even"), F.min("odd").alias("odd"))
     crowded_first = Window.partitionBy("kind", F.col("key").bitwiseAND(1)).orderBy(F.desc("n"), "key")
-    return met.withColumn("place", F.row_number().over(crowded_first)).filter("place >= shared").select("key", "kind", "first")
+    return both.join(shared, "kind").withColumn("place", F.row_number().over(crowded_first)).filter("place >= if(key & 1 = 0, even, odd)").select("key", "kind", "first")
 
 
 def _folded(bits: np.ndarray, width: int) -> np.ndarray:
@@ -180,13 +194,13 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, what:
             kinds, sets = zip(*_shingle_sets(batch, what)) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["kind", "shingles"])
 
-    pairs = cut_lineage(pairs)
+    pairs = in_few_tasks(cut_lineage(pairs))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
     ids = cut_lineage(sketches.join(asked, "kind", "left_semi").select("doc_id").distinct())
     sets = cut_lineage(_texts(join_small(docs, ids, "doc_id", 1_000_000, "left_semi")).mapInArrow(full, "kind long, shingles array<long>"))
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return cut_lineage(both.filter(100 * shared >= what.percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+    return in_few_tasks(cut_lineage(both.filter(100 * shared >= what.percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
@@ -203,18 +217,18 @@ def crowds_of_groups(parts: DataFrame, labels: DataFrame) -> DataFrame:
     so, also by way of others, form a crowd; ``outside`` is false in its largest group."""
     named = _labelled(parts.select("key", "kind"), labels, "kind", "label")
     mixed = named.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most").select("key", "least")
-    members = cut_lineage(named.join(mixed, "key").select("kind", "label", "least").distinct())
+    members = in_few_tasks(cut_lineage(named.join(mixed, "key").select("kind", "label", "least").distinct()))
     crowds = component_labels(members.select(F.col("label").alias("a"), F.col("least").alias("b"))).toDF("label", "crowd")
-    members = cut_lineage(members.select("kind", "label").distinct().join(crowds, "label"))
+    members = in_few_tasks(cut_lineage(members.select("kind", "label").distinct().join(crowds, "label")))
     largest = members.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("crowd").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
     return members.join(largest, "crowd").select("kind", "label", "crowd", (F.col("label") != F.col("largest")).alias("outside"))
 
 
-def pairs_in_crowds(members: DataFrame, sketches: DataFrame, what: Agreement, every: bool, block: int = 1 << 22) -> DataFrame:
+def pairs_in_crowds(members: DataFrame, sketches: DataFrame, what: Agreement, every: bool, block: int = 1 << 19) -> DataFrame:
     """Pairs ``(a, b)`` of different groups whose sketches are near: for each set outside the largest
     group the nearest one of each other group, or ``every`` one.  All of a crowd are compared,
     in blocks of about ``block`` bytes of sketches on either side."""
-    held = cut_lineage(members.join(sketches.select("kind", "n_shingles", "bits"), "kind"))
+    held = in_few_tasks(cut_lineage(members.join(sketches.select("kind", "n_shingles", "bits"), "kind")), 50_000)
     blocks = lambda rows: F.greatest(F.lit(1), F.ceil(F.sum(F.when(rows, F.length("bits") + 256)) / block).cast("int"))
     grid = held.groupBy("crowd").agg(blocks(F.col("outside")).alias("rows"), blocks(F.lit(True)).alias("columns"))
     cell, shown = ["crowd", "rows", "columns"], ["kind", "label", "n_shingles", "bits"]
@@ -262,12 +276,14 @@ def linked_groups(docs: DataFrame, what: Agreement | None = None) -> DataFrame:
     path = scratch_path(docs.sparkSession, "parity-sketches")
     drawn_sketches(docs, what).write.parquet(path)
     drawn = docs.sparkSession.read.parquet(path)
-    parts = cut_lineage(common_parts(drawn))
+    parts = in_few_tasks(cut_lineage(common_parts(drawn)))
     found = parts.select("kind").union(parts.select("first")).distinct()
     sketches = cut_lineage(drawn.join(found, "kind", "left_semi").groupBy("kind").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits")))
+    drawn = cut_lineage(drawn.select("doc_id", "n_shingles", "kind"))
+    remove_folder(docs.sparkSession, path)
     stars = parts.filter("kind != first").select(F.col("first").alias("a"), F.col("kind").alias("b")).distinct()
-    likely = cut_lineage(near_pairs(stars, sketches, what))
+    likely = in_few_tasks(cut_lineage(near_pairs(stars, sketches, what)))
     # each set with the nearest one first; what these links join needs no more proof
     best = likely.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")).select("a", "b")
     links = verified_links(best, sketches, docs, what)
@@ -275,7 +291,7 @@ def linked_groups(docs: DataFrame, what: Agreement | None = None) -> DataFrame:
     links = links.unionByName(verified_links(apart(likely.select("a", "b"), labels), sketches, docs, what))
     labels = component_labels(links)
     for every in (False, True):
-        crowds = cut_lineage(crowds_of_groups(parts, labels))
+        crowds = in_few_tasks(cut_lineage(crowds_of_groups(parts, labels)))
         if crowds.isEmpty():
             break
         links = links.unionByName(verified_links(pairs_in_crowds(crowds, sketches, what, every), sketches, docs, what))
