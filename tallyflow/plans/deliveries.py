@@ -17,12 +17,13 @@ from tallyflow.operators.records import keep_valid, rejects, with_account_fields
 from tallyflow.plans.common import topic_records
 from tallyflow.plans import duckdb_sql as q
 from tallyflow.plans.records import ACCOUNT_LINE_CELLS_SQL, ACCOUNT_REJECTS_SQL, ACCOUNT_TABLE_SQL, VALID_PERSONS_SQL, parsed_persons
-from tallyflow.plans.words import TAGS_WORD_COUNTS_PER_2S_SQL, tags_word_counts_per_batch
+from tallyflow.plans.words import TAGS_WORD_COUNTS_PER_2S_SQL, tags_batch_previews, tags_word_counts_per_batch
 from tallyflow.runtime import cut_lineage, scratch_path
 from tallyflow.sinks.batch_files import read_keyvalue_batches, read_text_batches, write_keyvalue_batches, write_text_batches
 from tallyflow.sinks.cells import CellStore
 from tallyflow.sinks.tables import BatchTable
 from tallyflow.sources.tables import read_account_lines
+from tallyflow.streaming.closed_batches import print_each_batch
 
 
 def _tags_batch_counts(spark: SparkSession, data_dir: str, batch_seconds: int) -> DataFrame:
@@ -30,6 +31,13 @@ def _tags_batch_counts(spark: SparkSession, data_dir: str, batch_seconds: int) -
     return counts.withColumn("batch_ms", F.unix_millis("batch_end"))
 
 
+def previewed_tags_batches(spark: SparkSession, data_dir: str, batch_seconds: int = 2, rows: int = 10) -> DataFrame:
+    """Print the first ``rows`` tags word counts of each batch to the console and return them."""
+    heads = cut_lineage(tags_batch_previews(spark, data_dir, batch_seconds, rows))
+    print_each_batch(heads, "batch_end", "word counts")
+    return heads
+
+
 def tags_counts_as_text_batches(spark: SparkSession, data_dir: str, batch_seconds: int = 2,
                                 prefix: str = "wordcounts", suffix: str = "txt") -> DataFrame:
     """Write each batch of tags word counts as a text folder

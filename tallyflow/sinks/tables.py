@@ -20,11 +20,18 @@ class BatchTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/writer={writer_of(df)}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, writer: str | None = None, part: int | None = None) -> None:
+        """Write a micro-batch's rows; those that come in several writes name each ``part``."""
+        folder = f"{self.path}/writer={writer or writer_of(df)}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(folder if part is None else f"{folder}/part={part}")
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())]))
         return reader.parquet(self.path)
+
+    def read_batch(self, batch: DataFrame, batch_id: int, schema: str) -> DataFrame:
+        """What has been written for the micro-batch ``batch``; no rows if that is nothing."""
+        written = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
+        return written.parquet(f"{self.path}/writer={writer_of(batch)}/batch_id={batch_id}")
