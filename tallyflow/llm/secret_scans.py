@@ -71,28 +71,54 @@ def _found(text: Column, pattern: str, kind: str, rank: int, accept=None) -> Col
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def highest_entropy(string: Column, window: int) -> Column:
-    """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row;
-    0 for shorter strings."""
+def _highest_entropy_of_piece(piece: Column, window: int) -> Column:
+    """:func:`highest_entropy` by one pass that carries how often each character occurs in the
+    window, and the sum of ``n * log2(n)`` over these counts."""
 
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def occurrences(s: Column, c: Column) -> Column:
-        return F.length(s) - F.length(F.replace(s, c, F.lit("")))
+    def counted(counts: Column, code: Column, by: Column) -> Column:
+        changed = F.array((F.get(counts, code) + by).cast("int"))
+        return F.concat(F.slice(counts, F.lit(1), code), changed, F.slice(counts, code + 2, F.lit(128)))
 
     def step(a: Column, i: Column) -> Column:
-        new = F.substr(string, i, F.lit(1))
-        full = i > window
-        old = F.substr(string, F.greatest(i - window, F.lit(1)), F.lit(1))
-        kept = F.substr(string, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        n_old, n_new = occurrences(kept, old), occurrences(kept, new)
-        total = (a["total"] - F.when(full, weight(n_old + 1) - weight(n_old)).otherwise(0.0) + weight(n_new + 1) - weight(n_new))
-        entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(a["best"], entropy).alias("best"))
+        leaves = F.when(i > window, 1).otherwise(0)
+        new = F.ascii(F.substr(piece, i, F.lit(1)))
+        old = F.ascii(F.substr(piece, F.greatest(i - window, F.lit(1)), F.lit(1)))
+
+        def moved(codes: Column) -> Column:
+            new, old = codes["new"], codes["old"]
+            n_old = F.get(a["counts"], old)
+            n_new = F.get(a["counts"], new) - F.when(old == new, leaves).otherwise(0)
+            total = a["total"] + weight(n_old - leaves) - weight(n_old) + weight(n_new + 1) - weight(n_new)
+            entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+            counts = let(counted(a["counts"], old, -leaves), lambda c: counted(c, new, F.lit(1)))
+            return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(a["best"], entropy).alias("best"))
+
+        return let(F.struct(new.alias("new"), old.alias("old")), moved)
+
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step, lambda a: a["best"])
+
+
+def overlapping_pieces(string: Column, window: int, piece: int = 256) -> Column:
+    """``string`` in pieces of ``piece`` characters, each followed by the next ``window - 1``, so
+    that every window lies in one of them.  Reaching a character takes longer the further
+    back it stands; in pieces, the time of a scan grows with the length alone."""
+    return F.regexp_extract_all(string, F.lit(f"(?s)(?=(.{{1,{piece + window - 1}}})).{{1,{piece}}}"), F.lit(1))
+
+
+def highest_entropy(string: Column, window: int) -> Column:
+    """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row of
+    an ASCII string; 0 for shorter strings."""
+    found = F.transform(overlapping_pieces(string, window), lambda p: _highest_entropy_of_piece(p, window))
+    return F.coalesce(F.array_max(found), F.lit(0.0))
+
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda a: a["best"])
+def reaches_entropy(string: Column, window: int, bits: float) -> Column:
+    """Whether :func:`highest_entropy` is at least ``bits``; stops at the first piece where it is."""
+    return F.exists(overlapping_pieces(string, window), lambda p: _highest_entropy_of_piece(p, window) >= bits)
 
 
 def secret_spans(text: Column, classes: tuple[CharacterClass, ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -112,7 +138,7 @@ def secret_spans(text: Column, classes: tuple[CharacterClass, ...] = CLASSES, al
                 harmless = F.lit(False)
                 for pattern in allowed:
                     harmless = harmless | hit.rlike(pattern)
-                return ~harmless & (highest_entropy(hit, c.window) >= c.bits)
+                return ~harmless & reaches_entropy(hit, c.window, c.bits)
 
             spans = _found(text, rf"(?<![{c.characters}])[{c.characters}]{{{c.window},}}", c.name, rank, suspicious)
             added.append(F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"]))))
