@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.binary import int64_bytes, utf8_bytes
 from tallyflow.operators.tokenize import message_values, tokenize
+from tallyflow.operators.trends import trending_words
 from tallyflow.operators.windows import expand_changes, sliding_change_log
 from tallyflow.plans import duckdb_sql as q
 from tallyflow.plans.common import tags_tokens, topic_records
@@ -74,6 +75,12 @@ def tags_counts_filled_until(spark: SparkSession, data_dir: str, until: str = "2
     return expand_changes(tags_change_log(spark, data_dir), SLIDE_SECONDS, until_us=epoch_micros(until))
 
 
+def tags_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two seconds the five tags words whose ten-minute count rose most against the ten
+    minutes before."""
+    return trending_words(tags_change_log(spark, data_dir), SIZE_SECONDS, SLIDE_SECONDS)
+
+
 def live_count_table(changes: DataFrame, as_of_us: int) -> DataFrame:
     """The word-count table after applying every window ending at or before ``as_of_us``:
     per non-empty word its count in the window ending at ``as_of_us`` (0 once expired),
@@ -133,6 +140,15 @@ SELECT make_timestamp(p.e + 2000000), p.word, CAST(0 AS BIGINT)
 FROM p LEFT JOIN p AS nxt ON nxt.word = p.word AND nxt.e = p.e + 2000000
 WHERE nxt.total IS NULL"""
 
+TAGS_TRENDING_WORDS_SQL = f"""
+WITH p AS ({_POSITIVE}),
+rising AS (SELECT p.e, p.word, p.total, coalesce(before.total, 0) AS previous_total
+           FROM p LEFT JOIN p AS before ON before.word = p.word AND before.e = p.e - 600000000)
+SELECT make_timestamp(e) AS window_end, CAST(row_number() OVER w AS INTEGER) AS rank, word, total, previous_total
+FROM rising WHERE total > previous_total
+WINDOW w AS (PARTITION BY e ORDER BY total - previous_total DESC, encode(word))
+QUALIFY row_number() OVER w <= 5"""
+
 _UNTIL_US = 1772446200 * 1_000_000  # 2026-03-02 10:10:00 UTC
 
 TAGS_COUNTS_FILLED_UNTIL_SQL = f"""

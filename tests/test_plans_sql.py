@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyflow.plans import cells, deliveries, landing, log_health, records, sliding, summaries, words
+from tallyflow.plans import account_loads, cells, deliveries, landing, log_health, records, sliding, summaries, words
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_root, duck
@@ -32,11 +32,13 @@ PAIRS = [
     (sliding.sliding_count_changes_per_topic, sliding.SLIDING_COUNT_CHANGES_PER_TOPIC_SQL),
     (sliding.tags_sliding_counts, sliding.TAGS_SLIDING_COUNTS_SQL),
     (sliding.tags_sliding_counts_with_expiry, sliding.TAGS_SLIDING_COUNTS_WITH_EXPIRY_SQL),
+    (sliding.tags_trending_words, sliding.TAGS_TRENDING_WORDS_SQL),
     (sliding.tags_live_count_table, sliding.TAGS_LIVE_COUNT_TABLE_SQL),
     (records.account_lines_in_order, records.ACCOUNT_LINES_IN_ORDER_SQL),
     (records.valid_accounts, records.VALID_ACCOUNTS_SQL),
     (records.account_rejects, records.ACCOUNT_REJECTS_SQL),
     (records.account_table, records.ACCOUNT_TABLE_SQL),
+    (account_loads.logged_account_loads, account_loads.ACCOUNT_LOAD_LOG_SQL),
     (records.account_line_cells, records.ACCOUNT_LINE_CELLS_SQL),
     (records.valid_persons, records.VALID_PERSONS_SQL),
     (records.reject_counts, records.REJECT_COUNTS_SQL),
