@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyflow.plans import account_loads, cells, deliveries, landing, log_health, records, sliding, summaries, words
+from tallyflow.plans import account_loads, cells, deliveries, landing, log_health, records, search_index, sliding, summaries, words
 
 from .compare import assert_same_rows, duck_rows, spark_rows
 from .conftest import data_root, duck
@@ -62,6 +62,7 @@ PAIRS = [
     (log_health.late_share_per_partition_hour, log_health.LATE_SHARE_PER_PARTITION_HOUR_SQL),
     (summaries.frequent_words_per_window, summaries.FREQUENT_WORDS_PER_WINDOW_SQL),
     (landing.landed_lines, landing.LANDED_LINES_SQL),
+    (search_index.indexed_landed_files, search_index.SEARCH_INDEX_SQL),
     (landing.landed_word_counts_per_batch, landing.LANDED_WORD_COUNTS_PER_BATCH_SQL),
     (landing.landed_lines_per_batch, landing.LANDED_LINES_PER_BATCH_SQL),
     (deliveries.tags_counts_as_text_batches, deliveries.TAGS_COUNTS_AS_TEXT_BATCHES_SQL),
