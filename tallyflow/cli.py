@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tallyflow.sources.bus import read_bus_stream, replay_bus_log
 from tallyflow.sources.files import read_text_dir_stream
 from tallyflow.streaming import jobs
+from tallyflow.streaming.archive import archive_job
+from tallyflow.streaming.user_activity import user_activity_job
 
 STREAM_JOBS = {
     "sliding-changes": (jobs.sliding_change_log_job, {"topics": ("tags",), "delimiter": ","}),
@@ -48,7 +50,7 @@ def _trigger(args) -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyflow")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in [*STREAM_JOBS, "line-word-count", "capture-bus"]:
+    for name in [*STREAM_JOBS, "line-word-count", "capture-bus", "archive", "user-activity"]:
         p = sub.add_parser(name)
         src = p.add_mutually_exclusive_group(required=True)
         src.add_argument("--bus", help="bootstrap servers of a Kafka-compatible bus")
@@ -91,6 +93,11 @@ def main(argv: list[str] | None = None) -> int:
         query = jobs.line_word_count_job(lines, args.out, args.checkpoint, **common)
     elif args.job == "capture-bus":
         query = jobs.bus_capture_job(_records(spark, args), args.out, args.checkpoint, tuple((args.topics or "tags").split(",")), **common)
+    elif args.job == "archive":
+        query = archive_job(_records(spark, args), args.out, args.checkpoint, _trigger(args))
+    elif args.job == "user-activity":
+        args.topics = args.topics or "payloads"
+        query = user_activity_job(_records(spark, args), f"{args.out}/store", f"{args.out}/rejects", args.checkpoint, args.topics, _trigger(args))
     else:
         fn, defaults = STREAM_JOBS[args.job]
         kwargs = dict(defaults)
