@@ -125,7 +125,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
     paragraphs(docs).write.parquet(path)
     stored = spark.read.parquet(path)
     entries = stored.filter(F.col("n_words") >= SHINGLE).select(F.explode("bands").alias("list"), F.col("key").alias("place1"), F.lit(0).alias("place2"), F.col("key").alias("member"), F.col("n_words").cast("long").alias("size"))
-    pairs = cut_lineage(neighbour_pairs(entries, 4))
+    pairs = neighbour_pairs(entries, 4)[0]
     asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     places = join_small(stored.select("key", "doc_id", "start", "n_words"), cut_lineage(asked), "key", 1_000_000).groupBy("key").agg(F.min(F.struct("doc_id", "start", "n_words")).alias("p")).select("key", "p.*")
     labels = component_labels(cut_lineage(_alike(pairs, places, docs)))

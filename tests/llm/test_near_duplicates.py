@@ -6,6 +6,7 @@ import pytest
 from tallyflow.llm import near_duplicates
 from tallyflow.llm.common import read_table
 from tallyflow.llm.components import component_labels
+from tallyflow.llm.words import shingle_hashes, word_hashes
 from tests.llm.brute import components, shingles
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -51,6 +52,28 @@ def test_copies_among_texts_from_one_template_are_found(spark):
     assert got == components(rows, 5)
 
 
+def test_copies_are_found_though_all_texts_share_their_smallest_hashes(spark):
+    words = np.array([f"v{i}" for i in range(30000)])
+    ranked = words[np.argsort(shingle_hashes(word_hashes([" ".join(words).encode()])[0], 1))]
+    texts = [" ".join([*ranked[:12], *ranked[100 + 50 * i:150 + 50 * i]]) for i in range(300)]
+    rows = list(enumerate(texts + [" ".join([*t.split()[:-2], f"new{i}"]) for i, t in enumerate(texts)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = near_duplicates.near_duplicate_groups(docs, near_duplicates.Similarity(words=1)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(600)}
+
+
+def test_members_far_apart_in_a_list_are_compared(spark):
+    rng = np.random.default_rng(4)
+    sets = {i: sorted({7, *rng.integers(100, 10**9, 30).tolist()}) for i in range(40)}
+    sets |= {1000 + i: [*s[:-1], 50 + i] for i, s in sets.items()}
+    entries = spark.createDataFrame([(7, 0, 0, i, 31) for i in sets] + [(8, 0, 0, 1, 31), (8, 0, 0, 2, 31)], "list long, place1 long, place2 long, member long, size long")
+    pairs, long_lists = near_duplicates.neighbour_pairs(entries, 3)
+    assert (1, 2) in {tuple(r) for r in pairs.collect()} and 7 in {r.list for r in long_lists.collect()}
+    members = near_duplicates.groups_in_lists(entries, long_lists, spark.createDataFrame([], "node long, label long"))
+    links = near_duplicates.links_in_vicinities(members, spark.createDataFrame(list(sets.items()), "doc_id long, shingles array<long>"), 80, block=3000)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, 1000 + i) for i in range(40)}
+
+
 def test_shared_counts_of_sets():
     rng = np.random.default_rng(3)
     few, many = ([np.unique(rng.integers(0, 3000, n) ** 2 // 3000) for n in rng.integers(1, 400, size)] for size in (40, 300))
