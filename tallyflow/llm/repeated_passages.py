@@ -4,8 +4,11 @@ Texts are cut into short paragraphs where the words themselves say so: before a
 whose hash is the smallest nearby.  A passage copied into the middle of another text is
 therefore cut in the same places, and its paragraphs are found again.  Equal paragraphs
 are one class.  Others are brought together by MinHash bands over shingles of five words
-and verified by exact Jaccard similarity; what is linked forms components.  Runs of
-adjoining repeated paragraphs make up the passages that are reported.
+and verified by exact Jaccard similarity; what is linked forms components.  Where a band
+brings together more paragraphs than are compared side by side, these meet once more by their
+rarest shingles, of which similar ones always share some, and all that are left in different
+components are compared in blocks.  Runs of adjoining repeated paragraphs make up the passages
+that are reported.
 
 With one row a band, ``BANDS`` bands find a paragraph pair of similarity 0.8 with a chance
 of 1 - 0.2 ** BANDS, over 99 %.  Cuts seldom fall on a passage's ends, so what is found is a little
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.common import join_small, read_table
 from tallyflow.llm.components import component_labels
-from tallyflow.llm.near_duplicates import neighbour_pairs
+from tallyflow.llm.near_duplicates import groups_in_lists, links_in_vicinities, neighbour_pairs, rarest_lists
 from tallyflow.llm.words import MIX, scramble, shingle_hashes, text_chunks, word_hashes
 from tallyflow.runtime import cut_lineage, scratch_path
 
@@ -87,9 +90,8 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, start int, n_words int, key long, bands array<long>")
 
 
-def _alike(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of keys whose paragraphs have a Jaccard similarity of at least 0.8.  ``places``
-    names one paragraph ``(key, doc_id, start, n_words)`` for each key."""
+def _shingles(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(key, shingles)``, the set of shingles of each paragraph in ``places`` (``key``, ``doc_id``, ``start``, ``n_words``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,12 +107,34 @@ def _alike(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
 
     wanted = cut_lineage(places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n_words")).alias("wanted")))
     texts = join_small(docs.select("doc_id", F.col("text").cast("binary").alias("text")), wanted, "doc_id", 200_000)
-    sets = cut_lineage(texts.select("text", "wanted").mapInArrow(read, "key long, shingles array<long>").dropDuplicates(["key"]))
+    return cut_lineage(texts.select("text", "wanted").mapInArrow(read, "key long, shingles array<long>").dropDuplicates(["key"]))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of keys whose paragraphs have a Jaccard similarity of at least 0.8."""
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(5 * shared >= 4 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def similar_paragraphs(stored: DataFrame, docs: DataFrame, neighbours: int = 4) -> DataFrame:
+    """``(node, label)`` for the keys of :func:`paragraphs` that are linked with others, by component."""
+    entries = stored.filter(F.col("n_words") >= SHINGLE).select(F.explode("bands").alias("list"), F.col("key").alias("place1"), F.lit(0).alias("place2"), F.col("key").alias("member"), F.col("n_words").cast("long").alias("size"))
+    pairs, long_lists = neighbour_pairs(entries, neighbours)
+    crowded = cut_lineage(join_small(entries, long_lists, "list", 1_000_000).select(F.col("member").alias("key")).distinct())
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(crowded).distinct()
+    places = join_small(stored.select("key", "doc_id", "start", "n_words"), cut_lineage(asked), "key", 1_000_000).groupBy("key").agg(F.min(F.struct("doc_id", "start", "n_words")).alias("p")).select("key", "p.*")
+    sets = _shingles(places, docs)
+    shorter = cut_lineage(rarest_lists(sets.join(crowded, "key", "left_semi").select(F.col("key").alias("member"), F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("held")), 0.8))
+    more, long_lists = neighbour_pairs(shorter, neighbours)
+    links = cut_lineage(_alike(pairs.union(more).distinct(), sets))
+    labels = component_labels(links)
+    members = cut_lineage(groups_in_lists(shorter, long_lists, labels))
+    if members.isEmpty():
+        return labels
+    return component_labels(links.unionByName(links_in_vicinities(members, sets.toDF("doc_id", "shingles"), 80)))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
     """``(doc_id, first_word, n_words, kept_doc_id, removed)`` for each passage of at least
     ``min_words`` words that other documents share.
@@ -124,11 +148,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 15) -> DataFrame:
     path = scratch_path(spark, "paragraphs")
     paragraphs(docs).write.parquet(path)
     stored = spark.read.parquet(path)
-    entries = stored.filter(F.col("n_words") >= SHINGLE).select(F.explode("bands").alias("list"), F.col("key").alias("place1"), F.lit(0).alias("place2"), F.col("key").alias("member"), F.col("n_words").cast("long").alias("size"))
-    pairs = neighbour_pairs(entries, 4)[0]
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = join_small(stored.select("key", "doc_id", "start", "n_words"), cut_lineage(asked), "key", 1_000_000).groupBy("key").agg(F.min(F.struct("doc_id", "start", "n_words")).alias("p")).select("key", "p.*")
-    labels = component_labels(cut_lineage(_alike(pairs, places, docs)))
+    labels = similar_paragraphs(stored, docs)
     # classes that occur in several documents: equal paragraphs, and components of similar ones
     spans = stored.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     classes = spans.join(labels.toDF("key", "label"), "key", "left").withColumn("own", F.coalesce("label", "key"))

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallyflow.llm import repeated_passages
 from tallyflow.llm.words import word_hashes
@@ -40,6 +41,18 @@ def test_slightly_different_paragraphs_are_linked(spark):
     assert b - a >= 5
 
 
+def test_similar_paragraphs_are_linked_though_all_share_their_bands(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [prose(600 + i, 20) for i in range(60)]
+    texts += [t.rsplit(" ", 1)[0] + " other" for t in texts]
+    whole = lambda docs: docs.select("doc_id", F.lit(0).alias("start"), F.lit(20).alias("n_words"), F.xxhash64("text").alias("key"), F.expr("array(1L, 2L, 3L)").alias("bands"))
+    monkeypatch.setattr(repeated_passages, "paragraphs", whole)
+    ids = rng.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_doc_id for r in repeated_passages.repeated_passages(docs).collect()}
+    assert got == {i: min(ids[n % 60], ids[n % 60 + 60]) for n, i in enumerate(ids)}
+
+
 def test_cuts_do_not_depend_on_what_stands_far_away():
     middle = prose(1, 300)
     one, two = (word_hashes([f"{prose(s, 50)} {middle} {prose(s + 1, 70)}".encode()])[0] for s in (10, 20))
