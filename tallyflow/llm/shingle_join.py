@@ -69,14 +69,14 @@ def parts_of_band(band: int, what: Agreement) -> tuple[int, int]:
 def part_keys(shingles: np.ndarray, band: int, what: Agreement) -> np.ndarray:
     """A key for each part of a band's sketch of a sorted set.  It is made of the part's whole
     hashes instead of single bits, so that parts hardly ever agree by chance.  The last bit
-    tells neighbouring bands apart."""
+    tells neighbouring bands apart.  Keys have 40 bits of their own, as they take up most of the disk."""
     parts, _ = parts_of_band(band, what)
     begins = np.searchsorted(shingles >> np.uint64(32), (np.arange(parts, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts))
     ends = np.append(begins[1:], len(shingles))
     flipped = np.bitwise_xor.reduceat(np.append(scramble(shingles + MIX), np.uint64(0)), begins)
     flipped[begins == ends] = 0
     keys = scramble(flipped + scramble(np.arange(parts, dtype=np.uint64) * MIX + np.uint64(band)))
-    return keys & ~np.uint64(1) | np.uint64(band & 1)
+    return keys & ~np.uint64(0xFFFFFF) | np.uint64(band & 1)
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -274,7 +274,7 @@ def linked_groups(docs: DataFrame, what: Agreement | None = None) -> DataFrame:
     """
     what = what or Agreement()
     path = scratch_path(docs.sparkSession, "parity-sketches")
-    drawn_sketches(docs, what).write.parquet(path)
+    drawn_sketches(docs, what).write.option("compression", "zstd").parquet(path)
     drawn = docs.sparkSession.read.parquet(path)
     parts = in_few_tasks(cut_lineage(common_parts(drawn)))
     found = parts.select("kind").union(parts.select("first")).distinct()
