@@ -6,7 +6,7 @@ near enough share many values, so a document needs to stand only in the lists of
 ones, which keeps lists short.
 
 Within a list, documents are sorted by the values that follow, which puts the most alike side
-by side, and each meets the few before it.  In long lists every document also meets the list's
+by side, and each meets the few before it, in long lists two.  There every document also meets the list's
 hubs: the members whose values are the most common among all.  For each pair the bottom-k
 sketch of the union is drawn from both sketches and estimates the similarity; pairs that may
 reach the threshold are verified on the full sets of shingles.  Groups are the components of
@@ -42,7 +42,7 @@ SLACK = 4 * (0.8 * 0.2 / SKETCH) ** 0.5
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked when ``100 * shared >= percent * united`` for their sets of
-    shingles of ``words`` words.  In each inverted list a document first meets ``neighbours`` others."""
+    shingles of ``words`` words.  In inverted lists of up to ``neighbours`` + 1 documents all meet at first."""
 
     words: int = 5
     percent: int = 80
@@ -82,8 +82,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(entries: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs ``(a, b)``, ``a < b``, of members that stand at most ``width`` places apart
-    in a list, and the lists ``(list)`` that have other pairs as well.  ``entries`` holds ``(list,
+    """Distinct pairs ``(a, b)``, ``a < b``, of all members of a list of up to ``width`` + 1, and of
+    those at most two places apart in a longer one, and the longer lists ``(list)``, which have
+    other pairs as well.  ``entries`` holds ``(list,
     place1, place2, member, size)``; members whose sizes differ by more than a quarter are no
     candidates.
 
@@ -99,11 +100,13 @@ def neighbour_pairs(entries: DataFrame, width: int) -> tuple[DataFrame, DataFram
             new = [batch.column(c).to_numpy() for c in ("list", "member", "size")]
             fresh = 0 if tail is None else len(tail[0])
             lists, members, sizes = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
+            crowded = np.searchsorted(lists, lists, "right") - np.searchsorted(lists, lists) > width + 1
             found = [np.empty((2, 0), np.int64)]
             for lag in range(1, min(width, len(lists) - 1) + 1):
                 a, b = members[:-lag], members[lag:]
                 near = (lists[:-lag] == lists[lag:]) & (a != b) & (5 * np.minimum(sizes[:-lag], sizes[lag:]) >= 4 * np.maximum(sizes[:-lag], sizes[lag:]))
                 near[: max(0, fresh - lag)] = False  # both were in the batch before
+                near &= (lag <= 2) | ~crowded[lag:]
                 found.append(np.stack([np.minimum(a, b)[near], np.maximum(a, b)[near]]))
             both = np.unique(np.concatenate(found, axis=1), axis=1)
             longer = lists[width + 1:][lists[width + 1:] == lists[:-width - 1]]
@@ -245,7 +248,8 @@ def groups_in_lists(entries: DataFrame, lists: DataFrame, labels: DataFrame) ->
 def links_in_vicinities(members: DataFrame, sets: DataFrame, percent: float, block: int = 1 << 20) -> DataFrame:
     """Links ``(a, b)`` between different groups of a vicinity, from all of its pairs: each document
     outside the largest group is compared with all members, in blocks of about ``block``
-    shingles on either side.  One link to each group is enough.  ``sets`` has ``(doc_id, shingles)``."""
+    shingles on either side.  A block returns as many links as join the groups that are linked in
+    it, fewer than it has groups.  ``sets`` has ``(doc_id, shingles)``."""
     held = join_small(sets, members, "doc_id", 1_000_000)
     load = F.size("shingles") + F.lit(256)  # so that a block of short texts is no more than some thousand
     blocks = lambda rows: F.ceil(F.sum(F.when(rows, load)) / block).cast("int")
@@ -260,10 +264,16 @@ def links_in_vicinities(members: DataFrame, sets: DataFrame, percent: float, blo
         found = []
         if len(few) and len(many):
             shared = shared_counts(few["shingles"].to_list(), many["shingles"].to_list())
-            sizes, ids, groups = many["shingles"].map(len).to_numpy(), many["doc_id"].to_numpy(), many["label"].to_numpy()
-            for doc_id, label, n, common in zip(few["doc_id"], few["label"], few["shingles"].map(len), shared.astype(np.int64)):
-                alike = np.flatnonzero((100 * common >= percent * (sizes + n - common)) & (groups != label))
-                found += [(doc_id, ids[alike[i]]) for i in np.unique(groups[alike], return_index=True)[1]]
+            sizes, ids = many["shingles"].map(len).to_numpy(), many["doc_id"].to_numpy()
+            names, group = np.unique(np.concatenate([few["label"], many["label"]]), return_inverse=True)
+            joined = np.arange(len(names))  # groups with one number are joined by links found here
+            for doc_id, own, n, common in zip(few["doc_id"], group, few["shingles"].map(len), shared):
+                alike = np.flatnonzero(100 * common.astype(np.int64) >= percent * (sizes + n - common.astype(np.int64)))
+                others, first = np.unique(joined[group[len(few) + alike]], return_index=True)
+                new = others != joined[own]
+                found += [(doc_id, ids[alike[i]]) for i in first[new]]
+                if new.any():
+                    joined[np.isin(joined, others[new])] = joined[own]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return dealt(held.filter("outside"), "rows", "columns").groupBy(cell).cogroup(dealt(held, "columns", "rows").groupBy(cell)).applyInPandas(compare, "a long, b long")

@@ -74,6 +74,13 @@ def test_members_far_apart_in_a_list_are_compared(spark):
     assert {tuple(sorted(r)) for r in links.collect()} == {(i, 1000 + i) for i in range(40)}
 
 
+def test_links_between_many_groups_grow_with_their_number(spark):
+    texts = {i: [*range(90), 100 + i] for i in range(400)}  # all are linked with each other
+    members = spark.createDataFrame([(i, i, 0, i > 0) for i in texts], "doc_id long, label long, vicinity long, outside boolean")
+    links = near_duplicates.links_in_vicinities(members, spark.createDataFrame(list(texts.items()), "doc_id long, shingles array<long>"), 80).collect()
+    assert len(links) == 399 and {r.label for r in component_labels(spark.createDataFrame(links)).collect()} == {0}
+
+
 def test_shared_counts_of_sets():
     rng = np.random.default_rng(3)
     few, many = ([np.unique(rng.integers(0, 3000, n) ** 2 // 3000) for n in rng.integers(1, 400, size)] for size in (40, 300))
